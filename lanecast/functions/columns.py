@@ -106,9 +106,14 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "null")
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def strip(text) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+
+
 def parse_rate(text="predicted_rate") -> Column:
     """Trimmed decimal or scientific text as a double; null when it is not a finite number."""
-    t = F.trim(_c(text))
+    t = strip(text)
     v = t.try_cast("double")
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(t.rlike(DECIMAL_PATTERN) & finite, v)
@@ -116,13 +121,13 @@ def parse_rate(text="predicted_rate") -> Column:
 
 def is_number_or_infinity(text="predicted_rate") -> Column:
     """True when the trimmed text is a decimal, scientific or infinite number (not NaN)."""
-    t = F.trim(_c(text))
+    t = strip(text)
     return F.coalesce(t.rlike(DECIMAL_PATTERN) | F.lower(t).rlike(INFINITY_PATTERN), F.lit(False))
 
 
 def parse_day(text="date") -> Column:
     """Trimmed YYYY-MM-DD text as a date; null unless it names a real calendar day."""
-    t = F.trim(_c(text))
+    t = strip(text)
     return F.when(t.rlike(DAY_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
