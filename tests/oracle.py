@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -20,9 +21,18 @@ def duck(root: str, sql: str):
     return cols, cur.fetchall()
 
 
+def _plain(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
 def assert_matches(df, root, sql, digits=6, rel=1e-9):
     cols, drows = duck(root, sql)
-    srows = [tuple(r) for r in df.select(*cols).collect()]
+    drows = [tuple(_plain(v) for v in r) for r in drows]
+    srows = [tuple(_plain(v) for v in r) for r in df.select(*cols).collect()]
     assert len(srows) == len(drows), (len(srows), len(drows))
 
     def key(r):
