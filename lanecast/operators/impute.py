@@ -18,11 +18,27 @@ from lanecast.operators.quantiles import grouped_quantiles
 
 
 def fit_median_lookup(df: DataFrame, value: str, key_expr, key_name: str = "_key") -> KeyedValues:
-    """Exact median of ``value`` per non-null key and over all rows with a value."""
+    """Exact median of ``value`` per non-null key and over all rows with a value.
+
+    Each row is counted once for its key and once for the global scope, so
+    both come out of one grouped quantile pass.
+    """
     keyed = df.select(key_expr.alias(key_name), F.col(value).alias("_val"))
-    per_key = grouped_quantiles(keyed.where(F.col(key_name).isNotNull()), "_val", {"m": 0.5}, [key_name])
-    overall = grouped_quantiles(keyed, "_val", {"m": 0.5}, []).first()
-    return KeyedValues.from_frame(per_key, key_name, "m", overall["m"] if overall else None)
+    key_type = keyed.schema[key_name].dataType
+    scoped = keyed.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("_scope"), F.col(key_name).alias("_k")),
+                F.struct(F.lit(1).alias("_scope"), F.lit(None).cast(key_type).alias("_k")),
+            )
+        ).alias("s"),
+        "_val",
+    ).select("s._scope", "s._k", "_val")
+    scoped = scoped.where((F.col("_scope") == 1) | F.col("_k").isNotNull())
+    rows = grouped_quantiles(scoped, "_val", {"m": 0.5}, ["_scope", "_k"], count_col=None).collect()
+    values = {r["_k"]: r["m"] for r in rows if r["_scope"] == 0}
+    overall = [r["m"] for r in rows if r["_scope"] == 1]
+    return KeyedValues(values, overall[0] if overall else None)
 
 
 @dataclass

@@ -20,6 +20,7 @@ from lanecast.operators.baselines import (
     GlobalMedian,
 )
 from lanecast.operators.metrics import regression_metrics, segment_errors
+from lanecast.operators.models import run_concurrently
 from lanecast.operators.splits import training_cutoff, up_to, validation_fold
 from lanecast.schema import SPLITS, get_split
 from lanecast.sources.tables import rated_loads
@@ -102,7 +103,9 @@ def _all_baseline_predictions(loads: DataFrame, splits=("primary", "sensitivity"
     for split in splits:
         s = get_split(split)
         train = up_to(labelled, s.train_end)
-        models = [(name, cls().fit(train)) for name, cls in BASELINES.items()]
+        # The five fits are independent small jobs; run them side by side.
+        fitted = run_concurrently([(lambda c=cls: c().fit(train)) for cls in BASELINES.values()], workers=5)
+        models = list(zip(BASELINES, fitted))
         in_fold = (F.col("date") >= F.lit(s.val_start)) & (F.col("date") <= F.lit(s.val_end))
         parts.append(
             F.when(
