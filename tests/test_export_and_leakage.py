@@ -43,3 +43,25 @@ def test_validation_rows_never_change_fitted_state(spark, sf001):
     b = FeaturePipeline().fit(up_to(changed, end))
     assert a.weight.state == b.weight.state and a.market.state == b.market.state
     assert EquipmentRatePerMile().fit(up_to(loads, end)).state == EquipmentRatePerMile().fit(up_to(changed, end)).state
+
+
+def test_csv_scan_binds_by_name(spark, sf0001):
+    from lanecast.sources.csv import csv_scan_loads
+
+    back = csv_scan_loads(spark, sf0001)
+    direct = rated_loads(spark, sf0001)
+    assert back.columns == direct.columns
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+
+
+def test_csv_missing_tokens_become_null(spark):
+    from lanecast.sources.csv import read_csv_table
+    from pyspark.sql import types as T
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "t.csv")
+    with open(folder, "w") as fh:
+        # Made-up rows: a header out of schema order and missing-value tokens.
+        fh.write("b,a\nNA,1.5\n2.0,\n, n/a \n")
+    schema = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType())])
+    rows = [tuple(r) for r in read_csv_table(spark, folder, schema).collect()]
+    assert rows == [(1.5, None), (None, 2.0), (None, None)]
