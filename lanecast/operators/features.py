@@ -106,8 +106,17 @@ class Vocabulary:
     has_null: bool = False
 
     @classmethod
-    def fit(cls, train: DataFrame, column: str) -> "Vocabulary":
-        distinct = train.select(F.col(column).alias("c")).distinct()
+    def fit(cls, train: DataFrame, column: str, min_rows: int = 1) -> "Vocabulary":
+        """Categories of ``column`` in ``train``; with ``min_rows`` only those seen that often."""
+        if min_rows > 1:
+            distinct = (
+                train.groupBy(F.col(column).alias("c"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= min_rows)
+                .select("c")
+            )
+        else:
+            distinct = train.select(F.col(column).alias("c")).distinct()
         rows = distinct.limit(INLINE_LIMIT + 1).collect()
         if len(rows) > INLINE_LIMIT:
             raise ValueError(f"{column} has more than {INLINE_LIMIT} categories; pool rare ones first")
