@@ -2,21 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.llm.tables import written
 
 
+#: Links that one task thins out at a time.
+TASK_LINKS = 200_000
+
+
+def forest(links: DataFrame) -> DataFrame:
+    """Links of a written table without those that close a circle among the links of one task.
+
+    What was connected stays connected. A dense group with many links for each
+    node keeps about one a node and task.
+    """
+
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        above: dict[str, str] = {}
+
+        def top(x: str) -> str:
+            while (up := above.get(x, x)) != x:
+                above[x] = x = above.get(up, up)
+            return x
+
+        for batch in batches:
+            kept = []
+            for a, b in zip(batch["a"], batch["b"]):
+                if (x := top(a)) != (y := top(b)):
+                    above[max(x, y)] = min(x, y)
+                    kept.append((a, b))
+            yield pd.DataFrame(kept, columns=["a", "b"])
+
+    return links.coalesce(-(-links.count() // TASK_LINKS) or 1).mapInPandas(thin, "a string, b string")
+
+
 def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the smallest node reachable) for every node of ``links`` (columns ``a`` and ``b``).
+    """``node`` and ``component`` (text; the smallest node reachable) for every node of ``links`` (columns ``a`` and ``b``).
 
     Each pass takes the smallest label among a node's neighbours, then the label
     of that label, so chains shrink by half. Every pass is a table in the shared
     folder, and nothing but a count comes to the driver.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a != b")
-    edges = written(both.distinct(), "links")
+    thinned = written(forest(written(links.select("a", "b").where("a != b"), "links")), "forest")
+    edges = written(thinned.union(thinned.select("b", "a")).distinct(), "edges")
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("component"))
     labels = written(labels, "labels")
     while True:
