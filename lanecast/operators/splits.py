@@ -56,18 +56,14 @@ def date_split(
     fold = F.when(d <= _lit_date(train_end), "train").when(
         (d >= _lit_date(val_start)) & (d <= _lit_date(val_end)), "validation"
     )
-    out = loads.withColumn("fold", fold).where(F.col("fold").isNotNull())
+    # The plain bound on the date reaches the scan; the fold test does not.
+    out = up_to(loads, val_end).withColumn("fold", fold).where(F.col("fold").isNotNull())
     if check:
         require_rows(up_to(loads, train_end), "training fold")
         require_rows(between(loads, val_start, val_end), "validation fold")
     return out
 
 
-def train_fold(loads: DataFrame, split: Split | str) -> DataFrame:
-    s = get_split(split) if isinstance(split, str) else split
-    return up_to(loads, s.train_end)
-
-
 def validation_fold(loads: DataFrame, split: Split | str) -> DataFrame:
     s = get_split(split) if isinstance(split, str) else split
     return between(loads, s.val_start, s.val_end)
@@ -86,5 +82,6 @@ def named_splits(loads: DataFrame, names=("primary", "sensitivity")) -> DataFram
             (d >= _lit_date(s.val_start)) & (d <= _lit_date(s.val_end)), "validation"
         )
         tags.append(F.struct(F.lit(s.name).alias("split"), fold.alias("fold")))
-    out = loads.withColumn("_tag", F.explode(F.array(*tags))).select("*", "_tag.split", "_tag.fold").drop("_tag")
+    within = up_to(loads, max(s.val_end for s in splits))
+    out = within.withColumn("_tag", F.explode(F.array(*tags))).select("*", "_tag.split", "_tag.fold").drop("_tag")
     return out.where(F.col("fold").isNotNull())

@@ -19,6 +19,9 @@ from lanecast.sources.tables import conform, rated_loads
 # Cell texts read as missing, besides an empty cell.
 NA_TOKENS = MISSING_TOKENS + ("NULL", "None", "#N/A", "-NaN", "-nan", "<NA>")
 
+# Quotes inside a cell are doubled, and a quoted cell may hold line breaks.
+QUOTING = {"quote": '"', "escape": '"', "multiLine": True}
+
 
 def _typed(text, data_type: T.DataType):
     t = strip(text)
@@ -39,6 +42,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .options(**QUOTING)
         .csv(path)
     )
     present = {c.lower(): c for c in raw.columns}
@@ -59,6 +63,7 @@ def write_csv_table(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .options(**QUOTING)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
