@@ -24,7 +24,7 @@ from lanecast.llm.tables import documents, small_if_so, written
 
 #: Values of a signature, orders of the forest, and values that a region shares.
 VALUES, TREES, DEPTH = 128, 20, 3
-#: Neighbours in an order that every class meets.
+#: A region with more than so many others for each class is crowded.
 NEAR = 8
 #: In a crowded region, rows before a class that are looked at, and the most alike that it meets.
 LOOK_BACK, MEETS = 4096, 3
@@ -95,22 +95,22 @@ def candidates(members: DataFrame, similarity: float) -> DataFrame:
         region, name = rows["region"].to_numpy(), rows["set"].to_numpy()
         values = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(len(rows), VALUES)
         least = (similarity - SLACK) * VALUES
+        starts = np.flatnonzero(np.r_[True, region[1:] != region[:-1]])
+        sizes = np.diff(np.r_[starts, len(rows)])
+        sparse = np.repeat(sizes <= NEAR + 1, sizes)
         for lag in range(1, min(NEAR, len(rows) - 1) + 1):
-            i = np.flatnonzero(region[lag:] == region[:-lag])
+            i = np.flatnonzero((region[lag:] == region[:-lag]) & sparse[lag:])
             alike = np.concatenate([(values[j] == values[j + lag]).sum(axis=1) for j in np.array_split(i, len(i) // 4096 + 1)])
             i = i[alike >= least]
             yield pd.DataFrame({"a": name[i], "b": name[i + lag]})
-        starts = np.flatnonzero(np.r_[True, region[1:] != region[:-1]])
-        for first, end in zip(starts, np.r_[starts[1:], len(rows)]):
-            if end - first <= NEAR + 1:
-                continue
-            for i in range(first + NEAR + 1, end, 256):
+        for first, end in zip(starts[sizes > NEAR + 1], (starts + sizes)[sizes > NEAR + 1]):
+            for i in range(first, end, 256):
                 j, low = min(i + 256, end), max(first, i - LOOK_BACK)
                 alike = np.zeros((j - i, j - low), np.int16)
                 for k in range(VALUES):
                     alike += values[i:j, k, None] == values[None, low:j, k]
                 alike[np.arange(j - low) + low >= np.arange(i, j)[:, None]] = -1  # only rows before it
-                best = np.argpartition(-alike, MEETS, axis=1)[:, :MEETS]
+                best = np.argpartition(-alike, min(MEETS, j - low - 1), axis=1)[:, :MEETS]
                 x, y = np.nonzero(np.take_along_axis(alike, best, axis=1) >= least)
                 yield pd.DataFrame({"a": name[i + x], "b": name[low + best[x, y]]})
 
