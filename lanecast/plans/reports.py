@@ -104,10 +104,17 @@ def training_summary(spark: SparkSession, root: str) -> DataFrame:
     return stats.crossJoin(med).select("rows", "date_min", "date_max", "target_mean", "target_median")
 
 
-def distribution_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    """Distribution of template-aligned submitted prices against the training target."""
+def distribution_diagnostics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distribution of template-aligned submitted prices against the training target.
+
+    The two rows are written as a table in ``out_dir`` or a new folder, never onto
+    an input, and read back.
+    """
+    path = out_dir or fresh_path(spark, "diagnostics")
+    export.refuse_inputs(path, [table_path(root, t) for t in ("submitted_rates", "load_template", "rated_loads")])
     aligned = submissions.template_join(submitted_rates(spark, root), load_template(spark, root))
-    return profiles.distribution_diagnostics(aligned, _final_period(spark, root))
+    profiles.distribution_diagnostics(aligned, _final_period(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def prediction_summary(spark: SparkSession, root: str) -> DataFrame:

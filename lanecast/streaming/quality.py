@@ -38,7 +38,7 @@ def daily_quality(loads: DataFrame) -> DataFrame:
 
 
 def start_quality(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True):
-    raw = spark.readStream.schema(RATED_LOADS).option("maxFilesPerTrigger", 1).parquet(_folder(source))
+    raw = spark.readStream.schema(RATED_LOADS).parquet(_folder(source))
     counts = daily_quality(conform(raw, RATED_LOADS))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

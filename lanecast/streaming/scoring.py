@@ -33,9 +33,9 @@ def price_open_loads(model: EquipmentRatePerMile, loads: DataFrame) -> DataFrame
     )
 
 
-def open_load_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def open_load_stream(spark: SparkSession, source: str) -> DataFrame:
     """Open loads read as a stream of Parquet files with the declared schema."""
-    raw = spark.readStream.schema(OPEN_LOADS).option("maxFilesPerTrigger", files_per_trigger).parquet(_folder(source))
+    raw = spark.readStream.schema(OPEN_LOADS).parquet(_folder(source))
     return conform(raw, OPEN_LOADS)
 
 
