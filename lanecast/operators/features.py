@@ -2,56 +2,26 @@
 
 ``FeaturePipeline.fit`` learns the imputers' medians from the training fold
 only; ``transform`` is then a single projection over any table of loads. The
-one-hot vocabularies are learned the same way and applied as index lookups.
+one-hot vocabularies are learned the same way, kept as tables and joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanecast.functions import columns as fx
 from lanecast.operators.impute import MarketIndexImputer, WeightImputer
-from lanecast.operators.lookup_values import INLINE_LIMIT
 from lanecast.schema import FeatureSet, get_feature_set
-
-# Vocabularies up to this size are inlined into the plan as literal maps.
-INLINE_MAP_LIMIT = 256
+from lanecast.session import fresh_path
 
 WEIGHT_COLUMNS = {"weight", "weight_is_missing", "weight_per_mile"}
 MARKET_COLUMNS = {"market_index", "market_index_is_missing", "market_index_x_month"}
 
-ENGINEERED_COLUMNS = [
-    "pickup",
-    "delivery",
-    "route",
-    "equipment",
-    "distance",
-    "log_distance",
-    "distance_bin",
-    "weight",
-    "weight_is_missing",
-    "market_index",
-    "market_index_is_missing",
-    "market_index_x_month",
-    "quote_signal",
-    "month",
-    "day_of_week",
-    "day_of_month",
-    "week_of_year",
-    "quarter",
-    "pickup_lat",
-    "pickup_lon",
-    "delivery_lat",
-    "delivery_lon",
-    "haversine_miles",
-    "distance_vs_haversine",
-    "weight_per_mile",
-]
-
 
 @dataclass
 class FeaturePipeline:
@@ -99,79 +69,49 @@ class FeaturePipelineModel:
 
 @dataclass
 class Vocabulary:
-    """Categories of one text column seen in training, sorted by code point, null last if seen."""
+    """Categories of one text column seen in training, numbered by code point, null last if seen.
+
+    ``table`` (``category``, ``place``) is written to the shared folder, so lanes
+    may grow with the loads: no step holds all categories at once but ``labels``.
+    """
 
     column: str
-    categories: list = field(default_factory=list)
-    has_null: bool = False
+    table: DataFrame
+    size: int
 
     @classmethod
     def fit(cls, train: DataFrame, column: str, min_rows: int = 1) -> "Vocabulary":
         """Categories of ``column`` in ``train``; with ``min_rows`` only those seen that often."""
-        if min_rows > 1:
-            distinct = (
-                train.groupBy(F.col(column).alias("c"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") >= min_rows)
-                .select("c")
-            )
-        else:
-            distinct = train.select(F.col(column).alias("c")).distinct()
-        rows = distinct.limit(INLINE_LIMIT + 1).collect()
-        if len(rows) > INLINE_LIMIT:
-            raise ValueError(f"{column} has more than {INLINE_LIMIT} categories; pool rare ones first")
-        values = [r[0] for r in rows]
-        has_null = any(v is None for v in values)
-        cats = sorted(v for v in values if v is not None)
-        return cls(column, cats, has_null)
-
-    @property
+        seen = train.groupBy(F.col(column).alias("category")).agg(F.count(F.lit(1)).alias("n"))
+        ordered = seen.where(F.col("n") >= min_rows).orderBy(F.asc_nulls_last("category"))
+        path = fresh_path(train.sparkSession, "categories")
+        ordered.select("category", F.monotonically_increasing_id().alias("id")).write.parquet(path)
+        table = train.sparkSession.read.schema("category string, id long").parquet(path)
+        # The upper bits of an id name the block of the sort, the lower ones count within it.
+        block = F.shiftright("id", 33)
+        size, gaps = 0, []
+        for number, rows in sorted(table.groupBy(block).count().collect()):
+            gaps += [F.lit(number), F.lit((number << 33) - size)]
+            size += rows
+        place = F.col("id") - F.try_element_at(F.create_map(*gaps), block) if gaps else F.lit(None)
+        return cls(column, table.select("category", place.cast("int").alias("place")), size)
+
+    @cached_property
     def labels(self) -> list:
-        return self.categories + ([None] if self.has_null else [])
+        """All categories in order; for columns with few of them, such as equipment."""
+        return [r["category"] for r in self.table.orderBy("place").collect()]
 
-    @property
-    def size(self) -> int:
-        return len(self.categories) + (1 if self.has_null else 0)
-
-    def index(self, col: Column | None = None) -> Column:
-        """0-based category index of the column's value; null when unseen in training."""
-        c = F.col(self.column) if col is None else col
-        if self.categories:
-            m = F.create_map(*[x for i, v in enumerate(self.categories) for x in (F.lit(v), F.lit(i))])
-            idx = F.try_element_at(m, c)
-        else:
-            idx = F.lit(None).cast("int")
-        if self.has_null:
-            idx = F.when(c.isNull(), F.lit(len(self.categories))).otherwise(idx)
-        return idx.cast("int")
+    def label_array(self) -> Column:
+        return F.array(*[F.lit(c) for c in self.labels]).cast("array<string>")
 
     def attach(self, df: DataFrame, out: str) -> DataFrame:
-        """Add the category index as column ``out``.
+        """Add the category's place as column ``out``; null for a value unseen in training."""
+        places = self.table.select(F.col("category").alias("_category"), F.col("place").alias(out))
+        return df.join(places, F.col(self.column).eqNullSafe(F.col("_category")), "left").drop("_category")
 
-        Small vocabularies are inlined as a literal map. Larger ones (at most
-        ``INLINE_LIMIT`` entries, checked at fit time) are broadcast as a
-        (value, index) table and joined, which keeps the plan small.
-        """
-        if len(self.categories) <= INLINE_MAP_LIMIT:
-            return df.withColumn(out, self.index())
-        spark = df.sparkSession
-        table = spark.createDataFrame(
-            [(c, i) for i, c in enumerate(self.categories)], f"_val string, `{out}` int"
-        )
-        joined = df.join(F.broadcast(table), df[self.column] == table["_val"], "left").drop("_val")
-        if self.has_null:
-            joined = joined.withColumn(
-                out, F.when(F.col(self.column).isNull(), F.lit(len(self.categories))).otherwise(F.col(out))
-            )
-        return joined
-
-    def one_hot(self, col: Column | None = None) -> Column:
-        """Dense indicator array: 1.0 at the row's category, zeros for an unseen value."""
-        idx = self.index(col)
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(self.size - 1)) if self.size else F.array().cast("array<int>"),
-            lambda i: F.when(F.coalesce(idx == i, F.lit(False)), F.lit(1.0)).otherwise(F.lit(0.0)),
-        )
+    def one_hot(self) -> Column:
+        """Dense indicator array over ``labels``: 1.0 at the row's category, zeros for an unseen value."""
+        return F.transform(self.label_array(), lambda c: c.eqNullSafe(F.col(self.column)).cast("double"))
 
 
 def fit_vocabularies(train: DataFrame, columns: Sequence[str]) -> list[Vocabulary]:
@@ -223,10 +163,3 @@ class DesignMatrix:
         if not parts:
             return F.array().cast("array<int>")
         return F.filter(F.array(*parts), lambda x: x.isNotNull())
-
-    def slot_names(self) -> list[str]:
-        names = list(self.numeric)
-        for v in self.vocabularies:
-            names += [f"{v.column}={c}" for c in v.labels]
-        return names
-

@@ -1,21 +1,17 @@
 """Small fitted lookups applied as column expressions.
 
-Fitted state such as a median per equipment type has one row per key. When the
-number of keys is within ``INLINE_LIMIT`` the state is inlined into the plan as
-a literal map, so applying it is a projection inside whole-stage codegen with
-no join and no shuffle. Larger state falls back to a join that adaptive
-execution plans by its measured size.
+Fitted state such as a median per equipment type has one row per key. It is
+inlined into the plan as a literal map, so applying it is a projection inside
+whole-stage codegen with no join and no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 50_000
-
 
 @dataclass
 class KeyedValues:
@@ -24,13 +20,6 @@ class KeyedValues:
     values: dict = field(default_factory=dict)
     fallback: float | None = None
 
-    @classmethod
-    def from_frame(cls, df: DataFrame, key: str, value: str, fallback: float | None = None) -> "KeyedValues":
-        rows = df.select(key, value).limit(INLINE_LIMIT + 1).collect()
-        if len(rows) > INLINE_LIMIT:
-            raise ValueError(f"lookup on {key} has more than {INLINE_LIMIT} keys; join it instead")
-        return cls({r[0]: r[1] for r in rows if r[0] is not None}, fallback)
-
     def lookup(self, key: Column) -> Column:
         """The value for ``key``; null when the key was not fitted."""
         if not self.values:

@@ -31,10 +31,6 @@ _GRID = 200
 _ACCURACY = 20_000
 
 
-def _key_struct(by: Sequence[str]):
-    return F.struct(*[F.col(k) for k in by]) if by else F.lit(0)
-
-
 def grouped_quantiles(
     df: DataFrame,
     value: str,
@@ -217,26 +213,6 @@ def _selection_quantiles(data, counts, by, names, probs, count_col, band_rows):
     return out.select(*cols)
 
 
-def median_with_fallback(
-    df: DataFrame,
-    value: str,
-    key: str,
-    *,
-    name: str = "median",
-    band_rows: int = DEFAULT_BAND_ROWS,
-) -> tuple[DataFrame, float | None]:
-    """Median of ``value`` per non-null ``key`` and over all rows.
-
-    Returns the per-key medians as a small DataFrame and the global median as a
-    Python float (None when there is no value at all).
-    """
-    per_key = grouped_quantiles(
-        df.where(F.col(key).isNotNull()), value, {name: 0.5}, [key], count_col=None, band_rows=band_rows
-    )
-    overall = grouped_quantiles(df, value, {name: 0.5}, [], count_col=None, band_rows=band_rows).first()
-    return per_key, (overall[name] if overall is not None else None)
-
-
 def approx_quantiles(
     df: DataFrame, value: str, probs: Mapping[str, float], by: Sequence[str] = (), accuracy: int = 100_000
 ) -> DataFrame:

@@ -64,9 +64,8 @@ def market_index_impute(spark: SparkSession, root: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     """Equipment of open loads as indicators over the training fold's categories."""
     vocab = Vocabulary.fit(_fit_rows(rated_loads(spark, root)), "equipment")
-    labels = F.array(*[F.lit(c).cast("string") for c in vocab.labels]) if vocab.size else F.array().cast("array<string>")
     return open_loads(spark, root).select(
-        *KEYS, "equipment", labels.alias("categories"), vocab.one_hot().alias("equipment_vector")
+        *KEYS, "equipment", vocab.label_array().alias("categories"), vocab.one_hot().alias("equipment_vector")
     )
 
 
