@@ -4,9 +4,10 @@ Texts with equal shingle sets are one class from the start, so copies cost nothi
 more. Each class has a MinHash signature, and the forest holds several orders of
 all classes, each sorted by another stretch of the signature. Classes that share
 the first ``DEPTH`` values of a stretch form a region. In a sparse region every
-class meets all others; in a crowded one it meets those with the longest common
-prefix and the most equal values, so the depth adapts to the region. Candidates
-are confirmed on their full sets, and links are followed to whole groups.
+class meets all others; in a crowded one it first meets those with the most equal
+values. Candidates are confirmed on their full sets, and links are followed to
+whole groups. Where a crowded region is then still in several groups, all classes
+of different groups are compared on their full sets, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,10 @@ from lanecast.llm.tables import documents, small_if_so, written
 VALUES, TREES, DEPTH = 128, 20, 3
 #: A region with more than so many others for each class is crowded.
 NEAR = 8
-#: In a crowded region, rows before a class that are looked at, and the most alike that it meets.
+#: In a crowded region, rows before a class that are looked at, and the most alike that it meets at first.
 LOOK_BACK, MEETS = 4096, 3
+#: Hashes of the sets in one block of a crowded region, about.
+BLOCK = 2**18
 #: Candidates have at least this share less of equal values than the similarity asked for.
 SLACK = 0.16
 _FACTORS = np.random.default_rng(7).integers(1, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -118,6 +122,51 @@ def candidates(members: DataFrame, similarity: float) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def blocks(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Crowded regions in more than one group, as blocks ``region``, ``p`` and ``q`` of bounded size.
+
+    A row that ``asks`` is outside the largest group of its region. It is in one
+    block with every other member, so any two members of different groups meet.
+    """
+    label = F.coalesce("component", "set").alias("component")
+    crowded = written(members.where("crowded").join(linked, "set", "left").select("region", "set", "size", label), "crowded")
+    parts = crowded.groupBy("region", "component").agg(F.sum("size").alias("n"))
+    regions = parts.groupBy("region").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others"))
+    split = crowded.join(small_if_so(written(regions.where("others > 0"), "split")), "region")
+
+    asks, drawn = F.col("component") != F.col("main"), F.xxhash64("set")
+    across, down = (F.ceil(F.col(c) / BLOCK) for c in ("n", "others"))
+    p, q = F.pmod(drawn, down), F.pmod(drawn, across)
+    met = F.transform(F.sequence(F.lit(0), down - 1), lambda i: F.struct(i.cast("long").alias("p"), q.alias("q")))
+    asked = F.transform(F.sequence(F.lit(0), across - 1), lambda i: F.struct(p.alias("p"), i.cast("long").alias("q")))
+    dealt = split.select("region", "set", "component", asks.alias("asks"), p.alias("own"), F.explode(F.when(asks, F.array_union(met, asked)).otherwise(met)).alias("at"))
+    return dealt.select("region", "at.p", "at.q", "set", "component", (F.col("asks") & (F.col("own") == F.col("at.p"))).alias("asks"))
+
+
+def links_between(rows: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a`` and ``b`` of groups with similar sets in one block. ``rows``: blocks with the ``hashes`` of each set."""
+
+    def meet(block: pa.Table) -> pa.Table:
+        hashes = block["hashes"].combine_chunks()
+        sizes = hashes.value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        values = np.unique(hashes.flatten().to_numpy(), return_inverse=True)[1]
+        names, group = np.unique(block["component"].to_numpy().astype(str), return_inverse=True)
+        held, found = np.zeros(len(values), np.int32), []
+        for i in np.flatnonzero(block["asks"].to_numpy()):
+            own = values[starts[i] : starts[i] + sizes[i]]
+            held[own] = 1
+            common = np.add.reduceat(held[values], starts)
+            held[own] = 0
+            alike = common >= similarity * (sizes + sizes[i] - common) - 1e-9
+            for other in np.unique(group[alike & (group != group[i])]):
+                found.append((names[group[i]], names[other]))
+                group[group == other] = group[i]
+        return pa.table({"a": pa.array([str(a) for a, _ in found], pa.string()), "b": pa.array([str(b) for _, b in found], pa.string())})
+
+    return rows.groupBy("region", "p", "q").applyInArrow(meet, "a string, b string")
+
+
 def groups(texts: DataFrame, text: str, key: str, *, words: int, similarity: float = 0.8) -> DataFrame:
     """For each row its ``key``, ``n_shingles`` and ``component_id``: the smallest key in its group of near duplicates.
 
@@ -125,9 +174,11 @@ def groups(texts: DataFrame, text: str, key: str, *, words: int, similarity: flo
     group of its text, but never names it.
     """
     every = written(sketches(texts, text, key, words=words), "sketches").withColumn("key", F.col(f"row.{key}"))
-    classes = every.where("size > 0").groupBy("set").agg(F.first("signature").alias("signature"), F.first("regions").alias("regions"), F.min("key").alias("key"))
-    placed = classes.select("set", F.posexplode("regions").alias("tree", "region"))
-    shared = placed.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
+    classes = every.where("size > 0").groupBy("set").agg(
+        F.first("size").alias("size"), F.first("signature").alias("signature"), F.first("regions").alias("regions"), F.min("key").alias("key")
+    )
+    placed = classes.select("set", "size", F.posexplode("regions").alias("tree", "region"))
+    shared = placed.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region", (F.col("n") > NEAR + 1).alias("crowded"))
     members = written(placed.join(shared, "region"), "regions")
     contenders = written(members.groupBy("set").agg(F.lit(1).alias("_")).join(classes, "set").select("set", "key", "signature"), "contenders")
 
@@ -144,18 +195,23 @@ def groups(texts: DataFrame, text: str, key: str, *, words: int, similarity: flo
             names = [xxhash.xxh3_128_hexdigest(h.tobytes()) for h in sets]
             yield pd.DataFrame({"set": names, "hashes": [h.view(np.int64) for h in sets]})
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).groupBy("set").agg(F.lit(1).alias("_")).join(contenders, "set").select("key")
-    asked = small_if_so(written(asked, "asked"))
-    chosen = texts.select(F.col(key).alias("of"), F.col(text).alias("text")).join(asked, F.col("of").eqNullSafe(F.col("key")), "left_semi")
-    sets = written(chosen.select("text").mapInPandas(full, "set string, hashes array<long>").dropDuplicates(["set"]), "sets")
+    def hashed(sets: DataFrame) -> DataFrame:
+        asked = sets.groupBy("set").agg(F.lit(1).alias("_")).join(contenders, "set").select("key")
+        asked = small_if_so(written(asked, "asked"))
+        chosen = texts.select(F.col(key).alias("of"), F.col(text).alias("text")).join(asked, F.col("of").eqNullSafe(F.col("key")), "left_semi")
+        return written(chosen.select("text").mapInPandas(full, "set string, hashes array<long>").dropDuplicates(["set"]), "sets")
 
+    sets = hashed(pairs.select(F.explode(F.array("a", "b")).alias("set")))
     a, b = (sets.select(F.col("set").alias(x), F.col("hashes").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     enough = common >= similarity * (F.size("of_a") + F.size("of_b") - common) - 1e-9
     links = pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
-
     linked = components(links).select(F.col("node").alias("set"), "component")
+
+    apart = written(blocks(members, linked), "blocks")
+    more = components(links_between(apart.join(hashed(apart), "set"), similarity)).select(F.col("node").alias("component"), F.col("component").alias("joined"))
     grouped = classes.select("set", "key").join(linked, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    grouped = grouped.join(more, "component", "left").select("set", "key", F.coalesce("joined", "component").alias("component"))
     first = grouped.groupBy("component").agg(F.min("key").alias("component_id"))
     named = grouped.join(first, "component").select("set", "component_id")
     out = every.select("key", "size", "set").join(named, "set", "left")
