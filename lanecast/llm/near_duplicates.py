@@ -184,9 +184,10 @@ def groups(texts: DataFrame, text: str, key: str, *, words: int, similarity: flo
 
     at = F.col("tree") * (DEPTH * 2 * 4) + 1
     order = F.substring(F.concat("signature", "signature"), at, F.lit(64))
-    rows = members.join(contenders, "set").select("region", order.alias("order"), "set", "signature")
+    rows = members.join(contenders, "set").select("region", "crowded", order.alias("order"), "set", "signature")
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = rows.repartitionByRange(tasks, "region", "order", "set").sortWithinPartitions("region", "order", "set")
+    within = [F.when(F.col("crowded"), F.col(c)) for c in ("order", "set")]  # only crowded regions are cut
+    dealt = rows.repartitionByRange(tasks, "region", *within).sortWithinPartitions("region", "order", "set")
     pairs = written(candidates(dealt.select("region", "set", "signature"), similarity), "candidates")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
