@@ -25,10 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Rows without id stay."""
-    found = near_duplicates.groups(docs, "text", "doc_id", words=SHINGLE_WORDS)
-    repeated = written(found.where("doc_id != component_id").select("doc_id"), "repeated")
-    return docs.join(small_if_so(repeated), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the smallest id, then the first row; rows without id come last.
+
+    Rows are told apart by a number of their own, since ids can be missing or repeated.
+    """
+    numbered = written(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    rows = numbered.select("number", "row.doc_id", "row.text")
+    found = written(near_duplicates.groups(rows, "text", "number", words=SHINGLE_WORDS), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    kept = found.join(rows.select("number", "doc_id"), "number").groupBy("component_id").agg(F.min(order)["number"].alias("number"))
+    repeated = written(found.select("number").join(kept, "number", "left_anti"), "repeated")
+    return numbered.join(small_if_so(repeated), "number", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
