@@ -39,16 +39,18 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 
 def top_k(vectors: DataFrame, asks: str, k: int = 10) -> DataFrame:
-    """The ``k`` highest inner products of every row that meets the SQL condition ``asks``, with all rows of another id.
+    """The ``k`` highest inner products of every row that meets the SQL condition ``asks``, with all other rows.
 
     ``vectors`` has a long ``id`` and ``v``, an array of whole numbers. Ties go to
-    the smaller id. Shorter vectors count as ending in zeros.
+    the smaller id. Shorter vectors count as ending in zeros. Equal rows ask once, and
+    are neighbours of each other.
     """
     spark = vectors.sparkSession
-    vectors = written(vectors, "vectors")
-    queries = vectors.where(asks)
-    n, width, n_queries = vectors.agg(F.count("id"), F.max(F.size("v")), F.count_if(F.expr(asks))).first()
-    pivots = _matrix(pd.Series([r.v for r in queries.orderBy(F.xxhash64("id")).limit(max(1, min(GROUPS, n_queries // GROUP))).collect()]), width or 1)
+    vectors = written(vectors.select("id", "v", F.monotonically_increasing_id().alias("row")), "vectors")
+    queries = written(vectors.where(asks).groupBy("id", "v").agg(F.min("row").alias("row")), "asking")
+    n, width = vectors.agg(F.count("id"), F.max(F.size("v"))).first()
+    n_queries = queries.count()
+    pivots = _matrix(pd.Series([r.v for r in queries.orderBy(F.xxhash64("id"), "row").limit(max(1, min(GROUPS, n_queries // GROUP))).collect()]), width or 1)
     if not len(pivots):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
@@ -58,7 +60,7 @@ def top_k(vectors: DataFrame, asks: str, k: int = 10) -> DataFrame:
             far = np.sqrt(np.maximum(0, (m**2).sum(1)[:, None] - 2 * m @ pivots.T + (pivots**2).sum(1)))
             yield b.assign(group=far.argmin(1), far=far.min(1))
 
-    asked = written(queries.mapInPandas(grouped, "id long, v array<double>, group int, far double"), "queries")
+    asked = written(queries.mapInPandas(grouped, "id long, v array<double>, row long, group int, far double"), "queries")
     radius = np.full(len(pivots), -1.0)
     for r in asked.groupBy("group").agg(F.max("far").alias("r")).collect():
         radius[r.group] = r.r + 1e-6
@@ -89,22 +91,22 @@ def top_k(vectors: DataFrame, asks: str, k: int = 10) -> DataFrame:
             row, group = np.nonzero((middle + reach >= least) & (radius >= 0))
             yield b.iloc[row].assign(group=group)
 
-    sent = vectors.mapInPandas(needed, "id long, v array<double>, group int").withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
-    everywhere = asked.select("id", "v", "group", F.explode(F.expr(f"sequence(0L, {slices - 1}L)")).alias("slice"))
+    sent = vectors.mapInPandas(needed, "id long, v array<double>, row long, group int").withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(slices)))
+    everywhere = asked.select("id", "v", "row", "group", F.explode(F.expr(f"sequence(0L, {slices - 1}L)")).alias("slice"))
 
     def solve(q: pd.DataFrame, x: pd.DataFrame) -> pd.DataFrame:
         x = x.sort_values("id")
-        ids, data, out = x["id"].to_numpy(), _matrix(x["v"], width).T, []
-        for own, v in zip(q["id"], _matrix(q["v"], width)):
-            scores = np.where(ids == own, -np.inf, v @ data)
+        ids, rows, data, out = x["id"].to_numpy(), x["row"].to_numpy(), _matrix(x["v"], width).T, []
+        for own, query, v in zip(q["row"], q["id"], _matrix(q["v"], width)):
+            scores = np.where(rows == own, -np.inf, v @ data)
             least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
             at = np.flatnonzero((scores >= least) & (scores > -np.inf))
             at = at[np.argsort(-scores[at], kind="stable")[:k]]
-            out.append(pd.DataFrame({"query_id": own, "vec_id": ids[at], "score": scores[at].astype("int64")}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            out.append(pd.DataFrame({"query": own, "query_id": query, "vec_id": ids[at], "score": scores[at].astype("int64")}))
+        return pd.concat(out) if out else pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []})
 
-    near = everywhere.groupBy("group", "slice").cogroup(sent.groupBy("group", "slice")).applyInPandas(solve, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    near = everywhere.groupBy("group", "slice").cogroup(sent.groupBy("group", "slice")).applyInPandas(solve, "query long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
