@@ -72,38 +72,24 @@ class EquipmentMedian(Baseline):
 
 @dataclass
 class DistanceLine(Baseline):
-    """Ordinary least squares of price on distance, with an intercept.
-
-    With ``log_target`` the line is fitted to ln(1 + price) and predictions are
-    exp(line) - 1, with no bias correction.
-    """
+    """Ordinary least squares of price on distance, with an intercept."""
 
     label: str = TARGET
-    log_target: bool = False
     intercept: float | None = None
     slope: float | None = None
     name = "distance_linear"
 
-    def _y(self) -> Column:
-        y = F.col(self.label)
-        return F.log1p(y) if self.log_target else y
-
     def fit(self, train):
         rows = train.where(F.col(self.label).isNotNull() & F.col("distance").isNotNull())
-        if self.log_target:
-            bad = rows.agg(F.count_if(F.col(self.label) <= -1)).first()[0]
-            if bad:
-                raise ValueError(f"{bad} training targets are <= -1; log1p is undefined for them")
         r = rows.agg(
-            F.regr_intercept(self._y(), F.col("distance")).alias("a"),
-            F.regr_slope(self._y(), F.col("distance")).alias("b"),
+            F.regr_intercept(self.label, F.col("distance")).alias("a"),
+            F.regr_slope(self.label, F.col("distance")).alias("b"),
         ).first()
         self.intercept, self.slope = r["a"], r["b"]
         return self
 
     def prediction(self):
-        line = F.lit(self.intercept) + F.lit(self.slope) * F.col("distance")
-        return F.expm1(line) if self.log_target else line
+        return F.lit(self.intercept) + F.lit(self.slope) * F.col("distance")
 
 
 @dataclass

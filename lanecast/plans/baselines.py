@@ -17,6 +17,7 @@ from lanecast.operators.baselines import (
     EquipmentRatePerMile,
     GlobalMedian,
 )
+from lanecast.operators.log_target import LogTarget
 from lanecast.operators.metrics import regression_metrics, segment_errors
 from lanecast.operators.models import run_concurrently
 from lanecast.operators.splits import up_to, validation_fold
@@ -78,7 +79,7 @@ def baseline_rate_per_mile(spark: SparkSession, root: str, split: str = "primary
 def log_target_distance_line(spark: SparkSession, root: str, split: str = "primary") -> DataFrame:
     """The distance line fitted on log1p of the price, predictions mapped back with expm1."""
     loads = rated_loads(spark, root)
-    model = DistanceLine(log_target=True).fit(up_to(loads, get_split(split).train_end))
+    model = LogTarget(DistanceLine()).fit(up_to(loads, get_split(split).train_end))
     return score_validation(model, loads, split, _SCORE_COLS + ["distance", "posted_rate"])
 
 

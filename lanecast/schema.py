@@ -152,35 +152,31 @@ _EQ = ("equipment",)
 _LANE = ("equipment", "pickup", "delivery", "route")
 
 
-def _fs(name, numeric, categorical):
-    return FeatureSet(name, tuple(numeric), tuple(categorical))
-
-
 FEATURE_SETS = {
     fs.name: fs
     for fs in [
-        _fs("A", ["distance"], []),
-        _fs("B", ["distance"], _EQ),
-        _fs("C", _BASE, _EQ),
-        _fs("C2", _BASE + ("log_distance",), _EQ),
-        _fs("C3", _BASE + ("distance_bin",), _EQ),
-        _fs("C4", _BASE + _DIST, _EQ),
-        _fs("D", _BASE + _MKT + _QS, _EQ),
-        _fs("E", _BASE + _DIST + _CAL, _EQ),
-        _fs("F", _BASE + _MKT + _QS + _CAL, _LANE),
-        _fs("G", _BASE + _DIST + _GEO, _LANE),
-        _fs("R", _BASE + _DIST, _LANE),
-        _fs("M", _BASE + _DIST + _MKT, _EQ),
-        _fs("Q", _BASE + _DIST + _QS, _EQ),
-        _fs("MC", _BASE + _DIST + _MKT + _CAL, _EQ),
-        _fs("FULL", _BASE + _DIST + _MKT + _QS + _CAL + _GEO, _LANE),
-        _fs("full", ("distance",) + _DIST + ("weight", "weight_is_missing") + _MKT + _QS + _CAL + _GEO, _LANE),
-        _fs("C_MI", _BASE + _MKT, _EQ),
-        _fs("C_Q", _BASE + _QS, _EQ),
-        _fs("C_MI_Q", _BASE + _MKT + _QS, _EQ),
-        _fs("C_MI_CAL", _BASE + _MKT + _CAL, _EQ),
-        _fs("C_MI_MONTH", _BASE + _MKT + ("market_index_x_month",), _EQ),
-        _fs("C_Q_CAL", _BASE + _QS + _CAL, _EQ),
+        FeatureSet("A", ("distance",), ()),
+        FeatureSet("B", ("distance",), _EQ),
+        FeatureSet("C", _BASE, _EQ),
+        FeatureSet("C2", _BASE + ("log_distance",), _EQ),
+        FeatureSet("C3", _BASE + ("distance_bin",), _EQ),
+        FeatureSet("C4", _BASE + _DIST, _EQ),
+        FeatureSet("D", _BASE + _MKT + _QS, _EQ),
+        FeatureSet("E", _BASE + _DIST + _CAL, _EQ),
+        FeatureSet("F", _BASE + _MKT + _QS + _CAL, _LANE),
+        FeatureSet("G", _BASE + _DIST + _GEO, _LANE),
+        FeatureSet("R", _BASE + _DIST, _LANE),
+        FeatureSet("M", _BASE + _DIST + _MKT, _EQ),
+        FeatureSet("Q", _BASE + _DIST + _QS, _EQ),
+        FeatureSet("MC", _BASE + _DIST + _MKT + _CAL, _EQ),
+        FeatureSet("FULL", _BASE + _DIST + _MKT + _QS + _CAL + _GEO, _LANE),
+        FeatureSet("full", ("distance",) + _DIST + ("weight", "weight_is_missing") + _MKT + _QS + _CAL + _GEO, _LANE),
+        FeatureSet("C_MI", _BASE + _MKT, _EQ),
+        FeatureSet("C_Q", _BASE + _QS, _EQ),
+        FeatureSet("C_MI_Q", _BASE + _MKT + _QS, _EQ),
+        FeatureSet("C_MI_CAL", _BASE + _MKT + _CAL, _EQ),
+        FeatureSet("C_MI_MONTH", _BASE + _MKT + ("market_index_x_month",), _EQ),
+        FeatureSet("C_Q_CAL", _BASE + _QS + _CAL, _EQ),
     ]
 }
 

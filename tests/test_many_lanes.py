@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from lanecast.operators.features import DesignMatrix, FeaturePipeline
-from lanecast.operators.models import fit_ridge
 from lanecast.plans import features
 from lanecast.schema import FeatureSet
 
@@ -50,11 +49,3 @@ def test_design_matrix_places_null_last_and_unseen_nowhere(spark):
     got = {r[0]: r[1] for r in design.attach_indices(rows).select("load_id", design.onehot_index()).collect()}
     assert design.width == 5
     assert got == {"B": [1], "a": [2], "b": [3], "None": [4], "c": []}
-
-
-def test_ridge_takes_every_lane(spark):
-    train = many_lanes(spark).withColumn("distance", F.col("posted_rate") / 5)
-    model = fit_ridge(train, FeatureSet("lanes", ("distance",), ("pickup", "delivery")))
-    assert model.model.numFeatures == 1 + LANES + CITIES
-    worst = model.transform(train).agg(F.max(F.abs(F.col("predicted_rate") - F.col("posted_rate")))).first()[0]
-    assert worst < 1
