@@ -7,8 +7,9 @@ found by an Aho-Corasick automaton, as long as it agrees with the piece before.
 Where none does, it marks the place as failed in a bit field and goes back one
 piece, so no place is tried twice and the work grows with the text.
 
-White space starts a piece and never ends one in most models. Then the text falls
-into units (spaces and the word after them) whose encodings are kept and reused.
+White space starts a piece and never ends one in most models, and characters such as
+line ends are in no piece. Then the text falls into units (spaces and the word after
+them) whose encodings are kept and reused.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from lanecast.llm.tables import documents
 
 #: The sign that stands for a space in pieces.
 SPACE = "▁"
-#: Encodings that a process keeps: so many, of units up to so many characters.
-KEPT_UNITS, KEPT_LENGTH = 300_000, 48
+#: Units up to so many characters are kept. Of so many, those not met again are then forgotten.
+KEPT_LENGTH, KEPT_UNITS = 48, 250_000
 
 
 def model_file(path: str | None = None) -> str:
@@ -44,11 +45,13 @@ class PieceBpe(dict):
         import sentencepiece
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.library = lib = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(lib.get_piece_size())
         if any(map(lib.is_unused, ids)) or not any(map(lib.is_byte, ids)):
             raise ValueError(f"{path}: only models with byte fallback and without unused pieces can be encoded")
         self.ids = {lib.id_to_piece(i): i for i in ids if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i))}
+        self.packed = {piece: np.uint32(i).astype("<u4").tobytes() for piece, i in self.ids.items()}
         self.scores = {piece: lib.get_score(i) for piece, i in self.ids.items()}
         self.agree = lru_cache(maxsize=300_000)(lambda a, b: self.merged(a + b) == [a, b])
         self.automaton = ahocorasick.Automaton()
@@ -56,8 +59,10 @@ class PieceBpe(dict):
             if self.merged(piece) == [piece]:  # some pieces can't come out of merging
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
+        self.shorter = lru_cache(maxsize=len(self.ids))(self.shorter_piece)
         spaces_lead = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if spaces_lead else "(?s).+").findall
+        known = re.escape("".join(sorted({*"".join(self.ids)} - {SPACE})))
+        self.units = re.compile(f"{SPACE}*[{known}]+|{SPACE}+|[^{SPACE}{known}]" if spaces_lead else "(?s).+").findall
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by the merge rule itself: best score first, then the leftmost pair."""
@@ -69,7 +74,7 @@ class PieceBpe(dict):
             at = min(pairs)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def shorter(self, piece: str) -> str | None:
+    def shorter_piece(self, piece: str) -> str | None:
         """The next shorter piece that ``piece`` starts with; a single character always counts as one."""
         return next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.automaton), piece[0] if len(piece) > 1 else None)
 
@@ -97,17 +102,19 @@ class PieceBpe(dict):
 
     def __missing__(self, unit: str) -> bytes:
         """Ids of a unit, as little-endian 32-bit integers. Characters without a piece become their bytes."""
-        ids: list[int] = []
-        for piece in self.pieces(unit):
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.library.piece_to_id(f"<0x{b:02X}>") for b in piece.encode()]
-        packed = np.array(ids, "<u4").tobytes()
+        packed = self.older.get(unit)
+        if packed is None:
+            packed = b"".join([self.packed.get(piece) or self.bytes_of(piece) for piece in self.pieces(unit)])
         if len(unit) <= KEPT_LENGTH:
             if len(self) >= KEPT_UNITS:
+                self.older = dict(self)
                 self.clear()
             self[unit] = packed
         return packed
 
+    def bytes_of(self, character: str) -> bytes:
+        return np.array([self.library.piece_to_id(f"<0x{b:02X}>") for b in character.encode()], "<u4").tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` between the begin and end ids."""
         ends = np.array([self.library.bos_id(), self.library.eos_id()], "<u4")
