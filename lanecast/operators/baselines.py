@@ -1,14 +1,12 @@
 """Business baselines: medians, least-squares lines and rate per mile.
 
-Each baseline is fitted with one or two aggregations over the training fold and
-returns a model whose prediction is a column expression. Scoring is therefore a
-projection over the rows to price, with no join and no shuffle, however many
-rows that is.
+Each baseline is fitted with one or two aggregations over the training fold.
+Values fitted per equipment are tables (``KeyedValues``), joined when rows are priced.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from lanecast.operators.impute import fit_median_lookup
 from lanecast.operators.lookup_values import KeyedValues
 from lanecast.operators.quantiles import grouped_quantiles
+from lanecast.session import fresh_path
 
 TARGET = "posted_rate"
 
@@ -30,11 +29,9 @@ class Baseline:
     def fit(self, train: DataFrame) -> "Baseline":
         raise NotImplementedError
 
-    def prediction(self) -> Column:
-        raise NotImplementedError
-
     def transform(self, df: DataFrame, out: str = "predicted_rate") -> DataFrame:
-        return df.withColumn(out, self.prediction())
+        """``df`` with the price of every row as ``out``."""
+        raise NotImplementedError
 
 
 @dataclass
@@ -50,8 +47,8 @@ class GlobalMedian(Baseline):
         self.median = row["m"] if row else None
         return self
 
-    def prediction(self):
-        return F.lit(self.median).cast("double")
+    def transform(self, df, out="predicted_rate"):
+        return df.withColumn(out, F.lit(self.median).cast("double"))
 
 
 @dataclass
@@ -59,15 +56,15 @@ class EquipmentMedian(Baseline):
     """The median price of the row's equipment, else the global median."""
 
     label: str = TARGET
-    state: KeyedValues = field(default_factory=KeyedValues)
+    state: KeyedValues | None = None
     name = "equipment_median"
 
     def fit(self, train):
         self.state = fit_median_lookup(_labelled(train, self.label), self.label, F.col("equipment"))
         return self
 
-    def prediction(self):
-        return self.state.lookup_or_fallback(F.col("equipment"))
+    def transform(self, df, out="predicted_rate"):
+        return self.state.attach(df, F.col("equipment"), out)
 
 
 @dataclass
@@ -88,8 +85,8 @@ class DistanceLine(Baseline):
         self.intercept, self.slope = r["a"], r["b"]
         return self
 
-    def prediction(self):
-        return F.lit(self.intercept) + F.lit(self.slope) * F.col("distance")
+    def transform(self, df, out="predicted_rate"):
+        return df.withColumn(out, F.lit(self.intercept) + F.lit(self.slope) * F.col("distance"))
 
 
 @dataclass
@@ -105,44 +102,30 @@ class DistanceEquipmentLine(Baseline):
 
     label: str = TARGET
     slope: float | None = None
-    intercepts: dict = field(default_factory=dict)
-    null_intercept: float | None = None
-    unseen: float | None = None
+    intercepts: KeyedValues | None = None
     name = "distance_equipment_linear"
 
     def fit(self, train):
         rows = train.where(F.col(self.label).isNotNull() & F.col("distance").isNotNull())
         x, y = F.col("distance"), F.col(self.label)
-        stats = (
-            rows.groupBy("equipment")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.covar_pop(x, y).alias("cov"),
-                F.var_pop(x).alias("var"),
-                F.avg(x).alias("mx"),
-                F.avg(y).alias("my"),
-            )
-            .collect()
-        )
-        num = sum(r["n"] * r["cov"] for r in stats)
-        den = sum(r["n"] * r["var"] for r in stats)
-        self.slope = num / den if den else 0.0
-        cs = {}
-        for r in stats:
-            cs[r["equipment"]] = r["my"] - self.slope * r["mx"]
-        self.null_intercept = cs.pop(None, None)
-        self.intercepts = cs
-        allc = list(cs.values()) + ([self.null_intercept] if self.null_intercept is not None else [])
-        self.unseen = sum(allc) / len(allc) if allc else None
+        path = fresh_path(train.sparkSession, "equipment-moments")
+        rows.groupBy("equipment").agg(
+            (F.count("*") * F.covar_pop(x, y)).alias("xy"),
+            (F.count("*") * F.var_pop(x)).alias("xx"),
+            F.avg(x).alias("x"),
+            F.avg(y).alias("y"),
+        ).write.parquet(path)
+        moments = train.sparkSession.read.parquet(path)
+        xy, xx, mean_x, mean_y = moments.agg(F.sum("xy"), F.sum("xx"), F.avg("x"), F.avg("y")).first()
+        self.slope = xy / xx if xx else 0.0
+        unseen = None if mean_y is None else mean_y - self.slope * mean_x
+        own = F.col("y") - F.lit(self.slope) * F.col("x")
+        self.intercepts = KeyedValues.of(moments.select(F.col("equipment").alias("key"), own.alias("value")), unseen)
         return self
 
-    def prediction(self):
-        eq = F.col("equipment")
-        state = KeyedValues(self.intercepts, self.unseen)
-        c = state.lookup_or_fallback(eq)
-        if self.null_intercept is not None:
-            c = F.when(eq.isNull(), F.lit(self.null_intercept)).otherwise(c)
-        return c + F.lit(self.slope) * F.col("distance")
+    def transform(self, df, out="predicted_rate"):
+        line = F.col(out) + F.lit(self.slope) * F.col("distance")
+        return self.intercepts.attach(df, F.col("equipment"), out).withColumn(out, line)
 
 
 def rate_per_mile(label: str = TARGET, distance: str = "distance") -> Column:
@@ -157,7 +140,7 @@ class EquipmentRatePerMile(Baseline):
     """
 
     label: str = TARGET
-    state: KeyedValues = field(default_factory=KeyedValues)
+    state: KeyedValues | None = None
     name = "equipment_distance_rate"
 
     def fit(self, train):
@@ -168,11 +151,12 @@ class EquipmentRatePerMile(Baseline):
         self.state = fit_median_lookup(rows, "_rpm", F.col("equipment"))
         return self
 
-    def rate(self) -> Column:
-        return self.state.lookup_or_fallback(F.col("equipment"))
+    def with_rate(self, df: DataFrame, out: str = "rate_per_mile") -> DataFrame:
+        """``df`` with each row's price per mile as ``out``."""
+        return self.state.attach(df, F.col("equipment"), out)
 
-    def prediction(self):
-        return F.col("distance") * self.rate()
+    def transform(self, df, out="predicted_rate"):
+        return self.with_rate(df, out).withColumn(out, F.col("distance") * F.col(out))
 
 
 BASELINES = {

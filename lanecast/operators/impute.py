@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lanecast.operators.lookup_values import KeyedValues
 from lanecast.operators.quantiles import grouped_quantiles
+from lanecast.session import fresh_path
 
 
 def fit_median_lookup(df: DataFrame, value: str, key_expr, key_name: str = "_key") -> KeyedValues:
@@ -35,10 +36,11 @@ def fit_median_lookup(df: DataFrame, value: str, key_expr, key_name: str = "_key
         "_val",
     ).select("s._scope", "s._k", "_val")
     scoped = scoped.where((F.col("_scope") == 1) | F.col("_k").isNotNull())
-    rows = grouped_quantiles(scoped, "_val", {"m": 0.5}, ["_scope", "_k"], count_col=None).collect()
-    values = {r["_k"]: r["m"] for r in rows if r["_scope"] == 0}
-    overall = [r["m"] for r in rows if r["_scope"] == 1]
-    return KeyedValues(values, overall[0] if overall else None)
+    path = fresh_path(df.sparkSession, "medians")
+    grouped_quantiles(scoped, "_val", {"m": 0.5}, ["_scope", "_k"], count_col=None).write.parquet(path)
+    medians = df.sparkSession.read.parquet(path)
+    overall = medians.where("_scope = 1").first()
+    return KeyedValues.of(medians.where("_scope = 0").select(F.col("_k").alias("key"), F.col("m").alias("value")), overall and overall["m"])
 
 
 @dataclass
@@ -64,13 +66,13 @@ class WeightImputerModel:
     def transform(self, df: DataFrame) -> DataFrame:
         w = F.col(self.weight_col)
         bad = w.isNull() | (w < 0)
-        fill = self.state.lookup_or_fallback(F.col(self.equipment_col))
-        return df.withColumns(
+        filled = self.state.attach(df, F.col(self.equipment_col), "_fill")
+        return filled.withColumns(
             {
                 "weight_is_missing": bad.cast("int"),
-                self.weight_col: F.when(bad, fill).otherwise(w),
+                self.weight_col: F.when(bad, F.col("_fill")).otherwise(w),
             }
-        )
+        ).drop("_fill")
 
 
 @dataclass
@@ -93,10 +95,10 @@ class MarketIndexImputerModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         v = F.col(self.value_col)
-        fill = self.state.lookup_or_fallback(F.month(self.date_col))
-        return df.withColumns(
+        filled = self.state.attach(df, F.month(self.date_col), "_fill")
+        return filled.withColumns(
             {
                 "market_index_is_missing": v.isNull().cast("int"),
-                self.value_col: F.coalesce(v, fill),
+                self.value_col: F.coalesce(v, F.col("_fill")),
             }
-        )
+        ).drop("_fill")

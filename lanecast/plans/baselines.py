@@ -20,7 +20,7 @@ from lanecast.operators.baselines import (
 from lanecast.operators.log_target import LogTarget
 from lanecast.operators.metrics import regression_metrics, segment_errors
 from lanecast.operators.models import run_concurrently
-from lanecast.operators.splits import up_to, validation_fold
+from lanecast.operators.splits import between, up_to, validation_fold
 from lanecast.schema import SPLITS, get_split
 from lanecast.sources.tables import rated_loads
 
@@ -86,36 +86,21 @@ def log_target_distance_line(spark: SparkSession, root: str, split: str = "prima
 def _all_baseline_predictions(loads: DataFrame, splits=("primary", "sensitivity")) -> DataFrame:
     """Validation rows of every split with one (model, prediction) row per baseline.
 
-    Each split's five models are fitted first; their predictions are literal
-    expressions, so all splits and models are scored in one scan.
+    The models of all splits are fitted first, side by side; all of them then price the loads in one scan.
     """
     labelled = loads.where(F.col("posted_rate").isNotNull())
-    parts = []
-    for split in splits:
-        s = get_split(split)
-        train = up_to(labelled, s.train_end)
-        # The five fits are independent small jobs; run them side by side.
-        fitted = run_concurrently([(lambda c=cls: c().fit(train)) for cls in BASELINES.values()], workers=5)
-        models = list(zip(BASELINES, fitted))
-        in_fold = (F.col("date") >= F.lit(s.val_start)) & (F.col("date") <= F.lit(s.val_end))
-        parts.append(
-            F.when(
-                in_fold,
-                F.array(
-                    *[
-                        F.struct(F.lit(split).alias("split"), F.lit(n).alias("model"), m.prediction().alias("p"))
-                        for n, m in models
-                    ]
-                ),
-            )
-        )
-    first_val = min(get_split(s).val_start for s in splits)
-    last_val = max(get_split(s).val_end for s in splits)
-    rows = labelled.where((F.col("date") >= F.lit(first_val)) & (F.col("date") <= F.lit(last_val)))
-    tagged = rows.select(
-        "load_id", "posted_at", "posted_rate", F.explode(F.flatten(F.array(*[F.coalesce(p, F.array()) for p in parts]))).alias("t")
-    )
-    return tagged.select("t.split", "t.model", "load_id", "posted_at", "posted_rate", F.col("t.p").alias("predicted_rate"))
+    names = [(split, name) for split in splits for name in BASELINES]
+    train = {split: up_to(labelled, get_split(split).train_end) for split in splits}
+    fitted = run_concurrently([lambda s=s, n=n: BASELINES[n]().fit(train[s]) for s, n in names], workers=5)
+    first, last = (f(getattr(get_split(s), end) for s in splits) for f, end in ((min, "val_start"), (max, "val_end")))
+    priced = between(labelled, first, last).select("load_id", "posted_at", "date", "equipment", "distance", "posted_rate")
+    prices = []
+    for i, ((split, name), model) in enumerate(zip(names, fitted)):
+        s, priced = get_split(split), model.transform(priced, f"price_{i}")
+        price = F.struct(F.lit(split).alias("split"), F.lit(name).alias("model"), F.col(f"price_{i}").alias("predicted_rate"))
+        prices.append(F.when(F.col("date").between(F.lit(s.val_start), F.lit(s.val_end)), price))
+    tagged = priced.select("load_id", "posted_at", "posted_rate", F.explode(F.array_compact(F.array(*prices))).alias("_"))
+    return tagged.select("_.split", "_.model", "load_id", "posted_at", "posted_rate", "_.predicted_rate")
 
 
 def baseline_leaderboard(spark: SparkSession, root: str) -> DataFrame:

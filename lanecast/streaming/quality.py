@@ -3,9 +3,9 @@
 Counts are grouped by the load's own date, with no watermark: a row that
 arrives long after its date still adds to that date, and no row is dropped.
 The state holds one small record per distinct date. Every micro-batch
-rewrites the complete, current table, which makes the write idempotent: a
-batch replayed after a restart produces the same table, and the checkpoint
-keeps every count exactly once.
+publishes the complete table as a new version, so readers always find one, a
+batch replayed after a restart changes nothing, and the checkpoint keeps
+every count exactly once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lanecast.schema import RATED_LOADS
 from lanecast.session import fresh_path
+from lanecast.streaming import versions
 from lanecast.streaming.sources import folder as _folder
 from lanecast.sources.tables import conform, table_path
 
@@ -42,7 +43,7 @@ def start_quality(spark: SparkSession, source: str, output: str, checkpoint: str
     counts = daily_quality(conform(raw, RATED_LOADS))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        versions.publish(batch, output, batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -61,4 +62,4 @@ def streaming_data_quality(spark: SparkSession, root: str, work_dir: str | None
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output)
+    return versions.newest(spark, output, OUTPUT_SCHEMA)

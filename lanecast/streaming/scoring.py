@@ -26,11 +26,8 @@ OUTPUT_COLUMNS = ["load_id", "posted_at", "equipment", "distance", "rate_per_mil
 
 def price_open_loads(model: EquipmentRatePerMile, loads: DataFrame) -> DataFrame:
     """Rate per mile and price of each load; works on batch and streaming frames alike."""
-    rate = model.rate()
-    return loads.select(
-        "load_id", "posted_at", "equipment", "distance", rate.alias("rate_per_mile"),
-        (F.col("distance") * rate).alias("predicted_rate"),
-    )
+    priced = model.with_rate(loads.select("load_id", "posted_at", "equipment", "distance"))
+    return priced.withColumn("predicted_rate", F.col("distance") * F.col("rate_per_mile"))
 
 
 def open_load_stream(spark: SparkSession, source: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_weight_imputer_medians_and_flags(spark):
         ],
     )
     model = WeightImputer().fit(train)
-    assert model.state.values["Van"] == 5.0
+    assert {r.key: r.value for r in model.state.table.collect()}["Van"] == 5.0
     assert model.state.fallback == 10.0
     out = model.transform(train).select("weight", "weight_is_missing").collect()
     assert [r["weight_is_missing"] for r in out] == [0, 0, 1, 1, 0]

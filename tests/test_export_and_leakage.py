@@ -41,8 +41,10 @@ def test_validation_rows_never_change_fitted_state(spark, sf001):
     ).withColumn("posted_rate", F.when(F.col("date") > F.lit(end), F.lit(1e9)).otherwise(F.col("posted_rate")))
     a = FeaturePipeline().fit(up_to(loads, end))
     b = FeaturePipeline().fit(up_to(changed, end))
-    assert a.weight.state == b.weight.state and a.market.state == b.market.state
-    assert EquipmentRatePerMile().fit(up_to(loads, end)).state == EquipmentRatePerMile().fit(up_to(changed, end)).state
+    rates = [EquipmentRatePerMile().fit(up_to(t, end)).state for t in (loads, changed)]
+    for one, other in ((a.weight.state, b.weight.state), (a.market.state, b.market.state), rates):
+        assert one.fallback == other.fallback
+        assert sorted(one.table.collect(), key=str) == sorted(other.table.collect(), key=str)
 
 
 def test_csv_scan_binds_by_name(spark, sf0001):

@@ -1,15 +1,20 @@
+import datetime as dt
+import glob
 import os
+import shutil
 import tempfile
 
-import glob
-import shutil
+import pytest
 
 from lanecast.operators.baselines import EquipmentRatePerMile
 from lanecast.operators.splits import training_cutoff
 from lanecast.sources.tables import open_loads, rated_loads
-from lanecast.streaming.quality import daily_quality, start_quality
+from lanecast.streaming import current, versions
+from lanecast.streaming.quality import OUTPUT_SCHEMA, daily_quality, start_quality
 from lanecast.streaming.scoring import price_open_loads, start_scoring
 
+import helpers
+
 
 def _pieces(df, parts):
     """``df`` cut into ``parts`` pieces that arrive one after another."""
@@ -50,9 +55,53 @@ def test_quality_stream_counts_late_rows(spark, sf0001):
     for i, piece in enumerate(_pieces(loads, 3)):
         _arrive(piece, source, i)
         start_quality(spark, source, out, ckpt).awaitTermination()
-        now = {r["date"]: r["rows"] for r in spark.read.parquet(out).collect()}
+        now = {r["date"]: r["rows"] for r in versions.newest(spark, out, OUTPUT_SCHEMA).collect()}
         assert all(now[d] >= n for d, n in previous.items())
         previous = now
-    final = spark.read.parquet(out)
+    final = versions.newest(spark, out, OUTPUT_SCHEMA)
     expected = daily_quality(loads)
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_current_loads_in_any_order_and_after_restarts(spark, odd, monkeypatch, backwards):
+    monkeypatch.setattr(current, "FOLD", 2)
+    loads = rated_loads(spark, odd)
+    work = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    table, ckpt = os.path.join(work, "loads"), os.path.join(work, "ckpt")
+    pieces = _pieces(loads, 3)[:: -1 if backwards else 1]
+    before = {}
+    for i, piece in enumerate([*pieces, pieces[0]]):  # the first piece is delivered twice
+        _arrive(piece, source, i)
+        current.start_current_loads(spark, source, table, ckpt).awaitTermination()
+        now = {r.load_id: r.posted_at for r in current.current_loads(spark, table).select("load_id", "posted_at").collect()}
+        assert all(now[k] >= t for k, t in before.items())
+        before = now
+    found = current.current_loads(spark, table)
+    assert found.columns == loads.columns
+    assert _same(found, current.latest_postings(loads))
+    assert list(versions.finished(spark, f"{table}/whole")) == [1, 3]
+
+
+def test_latest_posting_is_taken_whole(spark):
+    day = lambda d: dt.datetime(2025, 1, d)
+    rows = [{"posted_at": day(1), "posted_rate": 5.0}, {"posted_at": day(3), "posted_rate": None, "equipment": None}, {"posted_at": day(2), "posted_rate": 9.0}, {"posted_at": day(3), "posted_rate": None, "equipment": None}]
+    (row,) = current.latest_postings(helpers.loads(spark, rows)).collect()
+    assert (row.posted_at, row.posted_rate, row.equipment) == (day(3), None, None)
+
+
+def test_unfinished_versions_are_never_read(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    assert versions.newest(spark, table, "n int").collect() == []
+    versions.publish(spark.createDataFrame([(1,)], "n int"), table, 0)
+    os.makedirs(f"{table}/version=1-short")  # a batch that was cut short
+    assert [r.n for r in versions.newest(spark, table, "n int").collect()] == [1]
+    versions.publish(spark.createDataFrame([(2,)], "n int"), table, 1)
+    versions.publish(spark.createDataFrame([(3,)], "n int"), table, 1)  # repeated after a restart
+    assert [r.n for r in versions.newest(spark, table, "n int").collect()] == [2]
