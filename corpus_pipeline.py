@@ -3,6 +3,9 @@
 Toxic documents go, one document of each group of near duplicates stays, secrets
 are masked, and what is left is packed. Each stage works on all that the one
 before it kept, through a table in the shared folder.
+
+Ids may be missing or repeated and texts null, which count as empty. Further columns
+stay as they are until the last stage. Empty tables give empty ones.
 """
 
 from __future__ import annotations
@@ -19,7 +22,10 @@ SHINGLE_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a toxicity score below one half, by a model of the labels in ``folder``."""
+    """Documents with a toxicity score below one half, by a model of the labels in ``folder``.
+
+    Equal texts stay or go together.
+    """
     model = toxicity.fit_on_labels(spark, docs, folder)
     return model.score(docs, "text", *docs.columns).where("score < 0.5").select("row.*")
 
@@ -39,19 +45,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, every secret in them replaced by its kind."""
+    """All documents, every secret in them replaced by its kind. A null text stays null."""
     ledger = secret_scan.Ledger.new(spark)
     ledger.scan_unseen(docs, "text")
-    found = ledger.findings(docs, "text", *docs.columns).select("version.*", "findings")
-    masked = found.withColumn("text", secret_scan.masked(F.col("text"), F.col("findings")))
+    found = ledger.findings(docs, "text", *docs.columns)
+    columns = {c: F.col("version")[c] for c in docs.columns}
+    columns["text"] = secret_scan.masked(columns["text"], F.col("findings"))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        masked = masked.withColumn("n_chars", F.when(F.size("findings") > 0, length).otherwise(F.col("n_chars")))
-    return masked.select(docs.columns)
+        length = F.length(columns["text"]).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.size("findings") > 0, length).otherwise(columns["n_chars"])
+    return found.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token pieces of all documents and their places in training sequences."""
+    """The token pieces of all documents and their places in training sequences.
+
+    A document without text is its end mark alone. Repeated rows are packed as often as they occur.
+    """
     placed = packing.packed_documents(docs, "text", "doc_id", vocabulary=vocabulary_file())
     return placed.select("row.doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 

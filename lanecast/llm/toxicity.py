@@ -10,7 +10,6 @@ probability by a logistic curve, calibrated on documents that trained no diction
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,7 +98,7 @@ class ToxicityModel:
 
     def score(self, texts: DataFrame, text: str, *keep: str) -> DataFrame:
         """For each row its columns ``keep`` as ``row`` and ``score``, from 0 to 1. A null text counts as empty."""
-        rows = measured(texts.select(F.struct(*keep).alias("row"), F.col(text).alias("text")), self.distance)
+        rows = texts.select(F.struct(*keep).alias("row"), compared(F.col(text), self.distance).alias("features"))
         if self.curve is None:
             return rows.select("row", F.lit(self.constant).alias("score"))
         weights = [float(w) for w in self.curve.coefficients]
@@ -107,15 +106,15 @@ class ToxicityModel:
         return rows.select("row", (1 / (1 + F.exp(-total))).alias("score"))
 
 
-def measured(rows: DataFrame, distance: Distance) -> DataFrame:
-    """``row`` and the compression ``features`` of ``text``."""
-    shared = rows.sparkSession.sparkContext.broadcast(distance)
+def compared(text: Column, distance: Distance) -> Column:
+    """The compression features of every text. Only the text itself goes through Python."""
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["row"]].assign(features=[shared.value.features(t or "") for t in batch["text"]])
+    @F.pandas_udf("array<double>")
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series([distance.features(t) for t in texts])
 
-    return rows.mapInPandas(measure, f"row {rows.schema['row'].dataType.simpleString()}, features array<double>")
+    # Measured once a row, whatever is computed from it.
+    return features.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def fit(texts: DataFrame, text: str, toxic: str, key: str) -> ToxicityModel:
@@ -144,8 +143,8 @@ def fit(texts: DataFrame, text: str, toxic: str, key: str) -> ToxicityModel:
 
     distance = Distance(dictionary(ordinary, ORDINARY_BYTES), dictionary(mixed, TOXIC_BYTES))
     held = sample.where("part = 0") if size.t < n_toxic and size.o < n - n_toxic else sample
-    rows = measured(held.select(F.struct("toxic").alias("row"), "text"), distance)
-    points = rows.select(array_to_vector("features").alias("features"), F.col("row.toxic").cast("double").alias("label"))
+    rows = held.select(compared(F.col("text"), distance).alias("features"), F.col("toxic").cast("double").alias("label"))
+    points = rows.select(array_to_vector("features").alias("features"), "label")
     curve = LogisticRegression(regParam=1e-4, maxIter=100).fit(written(points, "toxicity-points"))
     return ToxicityModel(distance, curve, n_toxic / n)
 
