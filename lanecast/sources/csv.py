@@ -35,16 +35,24 @@ def _typed(text, data_type: T.DataType):
     return F.when(~missing, t.cast(data_type))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV file or folder with a header into ``schema``, binding columns by name."""
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .options(**QUOTING)
-        .csv(path)
-    )
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, rejects: str | None = None) -> DataFrame:
+    """Read a CSV file or folder with a header into ``schema``, binding columns by name.
+
+    A row with more cells than the header ends the job that reads it. With ``rejects``, such rows are written to
+    that new folder instead, as text with the first surplus cell in ``beyond``, and left out. Missing cells are null.
+    """
+    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, **QUOTING}
+    names = spark.read.options(**options).csv(path).columns
+    beyond = next(n for n in ("beyond", "_beyond", "__beyond") if n not in names)
+    cells = T.StructType([T.StructField(n, T.StringType()) for n in [*names, beyond]])
+    read = spark.read.schema(cells).options(**options).csv(path)
+    fits = F.col(beyond).isNull()
+    if rejects:
+        read.where(~fits).write.parquet(rejects)
+        raw = read.where(fits).drop(beyond)
+    else:
+        surplus = F.concat(F.lit(f"a row of {path} has more cells than the header; the first is: "), beyond)
+        raw = read.where(F.when(fits, True).otherwise(F.raise_error(surplus).cast("boolean"))).drop(beyond)
     present = {c.lower(): c for c in raw.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
