@@ -44,6 +44,7 @@ class ByteBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocabulary = spec["model"]["vocab"].items()
         ranks = {bytes(map(symbols.__getitem__, t)): i for t, i in vocabulary if t not in self.special}
+        self.greatest = max([*ranks.values(), *self.special.values()])
         self._allowed = set(self.special)
         self._bpe = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
 

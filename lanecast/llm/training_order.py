@@ -1,14 +1,15 @@
 """Token shards in training order, for readers that only read forward.
 
-A keyed Feistel permutation gives every document a slot in the global order: no
-sort by random numbers, and the same key gives the same order again. Slots are
-cut into ranges, and each range becomes one shard: its documents' ids in slot
-order, as rows of ``ROW`` ids. All rows have the same number of bytes, so a reader
-resumes at row n by seeking to n times that.
+All texts are cut into sequences of ``ROW`` ids, each text ending with the end
+token. A keyed Feistel permutation gives every sequence a slot in the global order:
+no sort by random numbers, and the same key gives the same order again. Every shard
+holds the next ``PER_SHARD`` slots, the last one what is left, and all sequences have
+the same number of bytes. So ``place`` tells where any sequence starts, and a reader
+resumes there.
 
 Shards are written by Spark's text writer, which commits files whole and reaches
-every store that Spark does. It ends each row with a line feed, which counts as
-part of the row.
+every store that Spark does. It ends each sequence with a line feed, which counts as
+part of it.
 """
 
 from __future__ import annotations
@@ -18,19 +19,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanecast.llm import byte_bpe
-from lanecast.llm.tables import documents
+from lanecast.llm.tables import documents, small_if_so, written
 from lanecast.llm.tokenize import LONG, vocabulary_file
 from lanecast.session import fresh_path
 
-#: Ids of a row, documents' slots of a shard, and the key of the order.
-ROW, SLOTS, KEY = 2048, 2048, 20_240_229
-#: Fills the last row of a shard.
-PADDING = 0xFFFF
-STRIDE = 2 * ROW + 1
+#: Ids of a sequence, sequences of a shard, and the key of the order.
+ROW, PER_SHARD, KEY = 2048, 4096, 20_240_229
+
+
+def id_type(vocabulary: str) -> np.dtype:
+    """How ids are stored: 16 bits where all ids of the vocabulary fit, else 32. The greatest value is padding."""
+    bpe = byte_bpe.load(vocabulary)
+    return np.dtype("<u2" if bpe.greatest < 0xFFFF else "<u4")
+
+
+def place(sequence: int, vocabulary: str, per_shard: int = PER_SHARD) -> tuple[int, int]:
+    """The shard of a sequence of the global order, and the byte of the shard at which it starts."""
+    return sequence // per_shard, sequence % per_shard * _stride(id_type(vocabulary))
+
+
+def _stride(kind: np.dtype) -> int:
+    return ROW * kind.itemsize + 1
 
 
 def permuted(index: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -54,77 +69,88 @@ def permuted(index: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndar
     return out.astype(np.int64)
 
 
-def slots(rows: DataFrame, index: str, key: int = KEY) -> DataFrame:
-    """``rows`` with a ``slot``. ``index`` numbers them; gaps in it leave gaps in the slots, equal ones share a slot.
+def sequences(texts: DataFrame, text: str, vocabulary: str) -> DataFrame:
+    """All texts as sequences of ``ROW`` ids: the task that made it, its number there, and its compressed ids.
 
-    Rows without index come last, spread over as many further slots.
+    A null text counts as empty. The last sequence of a task is padded.
     """
-    low, high = rows.agg(F.min(index), F.max(index)).first()
-    low, size = low or 0, (high or 0) - (low or 0) + 1
+    kind = id_type(vocabulary)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe, packer, task = byte_bpe.load(vocabulary), zstandard.ZstdCompressor(), TaskContext.get().partitionId()
+        end, n, held = max(bpe.special.values()), 0, np.empty(0, kind)
+
+        def frame(ids: np.ndarray) -> pd.DataFrame:
+            rows = [packer.compress(row.tobytes()) for row in ids.reshape(-1, ROW)]
+            return pd.DataFrame({"task": task, "n": np.arange(n, n + len(rows)), "ids": rows})
+
+        for b in batches:
+            held = np.concatenate([held, *(np.append(bpe.encode_in_halves(t, LONG), end).astype(kind) for t in b["text"])])
+            whole = len(held) // ROW * ROW
+            yield frame(held[:whole])
+            n, held = n + whole // ROW, held[whole:].copy()
+        if len(held):
+            yield frame(np.pad(held, (0, ROW - len(held)), constant_values=np.iinfo(kind).max))
+
+    return texts.select(F.coalesce(text, F.lit("")).alias("text")).mapInPandas(cut, "task int, n long, ids binary")
+
+
+def write_shards(texts: DataFrame, text: str, path: str, vocabulary: str, key: int = KEY, per_shard: int = PER_SHARD) -> None:
+    """Write all texts as shards under ``path``. An empty table gives no shard.
+
+    The order depends on the key and on how Spark splits the input, which is the same for the same files and settings.
+    """
+    cut = written(sequences(texts, text, vocabulary), "sequences")
+    size = cut.count()
 
     @F.pandas_udf("long")
     def slot(i: pd.Series) -> pd.Series:
         return pd.Series(permuted(i.to_numpy(), size, key))
 
-    at = slot(F.coalesce(F.col(index) - low, F.lit(0)))
-    return rows.withColumn("slot", F.when(F.col(index).isNull(), size + F.pmod(F.xxhash64(*rows.columns), F.lit(size))).otherwise(at))
-
+    # One row a task, so a single window over all of them is small.
+    before = F.sum("made").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    tasks = cut.groupBy("task").agg(F.count("n").alias("made")).select("task", F.coalesce(before, F.lit(0)).alias("first"))
+    placed = cut.join(small_if_so(written(tasks, "tasks")), "task").select(slot(F.col("first") + F.col("n")).alias("slot"), "ids")
 
-def write_shards(texts: DataFrame, text: str, index: str, path: str, vocabulary: str, key: int = KEY) -> None:
-    """Write all texts as shards under ``path``. A text ends with the vocabulary's last special token; null counts as empty."""
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = byte_bpe.load(vocabulary)
-        end, shard, n, held = max(bpe.special.values()), None, 0, np.empty(0, "<u2")
+    def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor()
         for b in batches:
-            out = []
-            for of, t in zip(b["shard"], b["text"]):
-                if of != shard:
-                    if len(held):
-                        out.append((shard, n, np.pad(held, (0, ROW - len(held)), constant_values=PADDING).tobytes()))
-                    shard, n, held = of, 0, held[:0]
-                held = np.concatenate([held, np.append(bpe.encode_in_halves(t, LONG), end).astype("<u2")])
-                for _ in range(len(held) // ROW):
-                    out.append((shard, n, held[:ROW].tobytes()))
-                    n, held = n + 1, held[ROW:]
-            yield pd.DataFrame(out, columns=["shard", "n", "ids"])
-        if len(held):
-            yield pd.DataFrame([(shard, n, np.pad(held, (0, ROW - len(held)), constant_values=PADDING).tobytes())], columns=["shard", "n", "ids"])
+            yield b.assign(ids=[unpack.decompress(ids) for ids in b["ids"]])
 
-    placed = slots(texts.select(F.col(index).alias("index"), F.coalesce(text, F.lit("")).alias("text")), "index", key)
-    dealt = placed.select(F.floor(F.col("slot") / SLOTS).alias("shard"), "slot", "text").repartition("shard")
-    records = dealt.sortWithinPartitions("shard", "slot", "text").mapInPandas(rows, "shard long, n long, ids binary")
-    ordered = records.sortWithinPartitions("shard", "n").select("shard", F.col("ids").cast("string").alias("value"))
-    ordered.write.partitionBy("shard").option("compression", "none").text(path)
+    dealt = placed.withColumn("shard", F.floor(F.col("slot") / per_shard)).repartition("shard")
+    ordered = dealt.mapInPandas(unpacked, "slot long, ids binary, shard long").sortWithinPartitions("shard", "slot")
+    ordered.select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").option("compression", "none").text(path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each row of the shards: its ``shard``, number, ids without padding and their checksum."""
+def read_shards(spark: SparkSession, path: str, vocabulary: str) -> DataFrame:
+    """One row for each sequence: its ``shard``, ``row`` there, ids without padding and their checksum."""
+    kind = id_type(vocabulary)
+    stride = _stride(kind)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for shard, content in zip(b["shard"], b["content"]):
-                if len(content) % STRIDE:
-                    raise ValueError(f"shard {shard} has {len(content)} bytes, which is no multiple of {STRIDE}")
-                ids = np.frombuffer(content, np.uint8).reshape(-1, STRIDE)[:, :-1].copy().view("<u2")
-                kept = [row[row != PADDING] for row in ids]
+                if len(content) % stride:
+                    raise ValueError(f"shard {shard} has {len(content)} bytes, which is no multiple of {stride}")
+                ids = np.frombuffer(content, np.uint8).reshape(-1, stride)[:, :-1].copy().view(kind)
+                kept = [row[row != np.iinfo(kind).max] for row in ids]
                 yield pd.DataFrame(
                     {
                         "shard": shard,
                         "row": np.arange(len(ids)),
                         "n_tokens": [len(x) for x in kept],
                         "ids_crc32": [zlib.crc32(x.tobytes()) for x in kept],
-                        "ids": [x.astype("int32") for x in kept],
+                        "ids": [x.astype("int64") for x in kept],
                     }
                 )
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
-    shard = F.regexp_extract("path", r"shard=(-?\d+)", 1).cast("long").alias("shard")
-    return files.select(shard, "content").mapInPandas(split, "shard long, row long, n_tokens long, ids_crc32 long, ids array<int>")
+    shard = F.regexp_extract("path", r"shard=(\d+)", 1).cast("long").alias("shard")
+    return files.select(shard, "content").mapInPandas(split, "shard long, row long, n_tokens long, ids_crc32 long, ids array<long>")
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token shards in training order, read back: every row's place, length and checksum."""
+    """All documents as token shards in training order, read back: every sequence's place, length and checksum."""
     path = fresh_path(spark, "shards")
-    write_shards(documents(spark, folder, "doc_id", "text"), "text", "doc_id", path, vocabulary_file())
-    return read_shards(spark, path).drop("ids")
+    write_shards(documents(spark, folder, "text"), "text", path, vocabulary_file())
+    return read_shards(spark, path, vocabulary_file()).drop("ids")
