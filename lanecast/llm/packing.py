@@ -1,10 +1,11 @@
 """Best-fit packing of documents into training sequences, in a tree of rounds.
 
 Each task packs its items into as few sequences as it can, by best fit with the
-longest first. Sequences that are nearly full are final. The others go on as
-items of the next round, in which fewer tasks see the leftovers of several, until
-one task has packed the last of them. So no task sees more than its share, and
-the space lost at the edges of tasks is won back.
+longest first. A sequence that is nearly full, or too full for the shortest one that
+is left, is final. The others go on as items of the next round, which has as many
+tasks as they need, until one task has packed the last of them or no two fit together.
+So no task sees more than its share, and the space lost at the edges of tasks is won
+back.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,9 @@ from lanecast.llm.tables import documents, written
 from lanecast.llm.tokenize import LONG, vocabulary_file
 
 LENGTH = 2048
-#: Items that one task packs, and how many tasks' leftovers one task of the next round takes.
+#: Items that one task packs.
 TASK_ITEMS = 40_000
-MERGED = 8
-#: Tokens that a final sequence may leave free before the last round.
+#: Tokens that a sequence may leave free and still count as full.
 NEARLY = 2
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -62,38 +63,33 @@ def pack(items: DataFrame, capacity: int = LENGTH, task_items: int = TASK_ITEMS)
 
     The offsets of a sequence have no gaps. An empty table gives an empty one.
     """
-    total = items.count()
-    tasks = max(1, -(-total // task_items))
-    rest, level, rounds = items.select("item", "length"), 0, []
+    left, level, rounds = items.count(), 0, []
+    rest = items.select("item", "length")
     while True:
-        last = tasks == 1
-
-        def fit(batches: Iterator[pd.DataFrame], level: int = level, last: bool = last) -> Iterator[pd.DataFrame]:
-            from pyspark import TaskContext
+        tasks = max(1, -(-left // task_items))
 
+        def fit(batches: Iterator[pd.DataFrame], level: int = level) -> Iterator[pd.DataFrame]:
             own = pd.concat(list(batches) or [pd.DataFrame({"item": [], "length": []})]).astype("int64")
             own = own.sort_values(["length", "item"], ascending=[False, True])
             bins, offsets, fills = best_fit(own["length"].to_numpy(), capacity)
             ids = (np.int64(level) << 56) | (np.int64(TaskContext.get().partitionId()) << 32) | bins
-            final = last | (fills[bins] >= capacity - NEARLY) if len(own) else np.empty(0, bool)
-            yield pd.DataFrame({"item": own["item"], "bin": ids, "offset": offsets, "fill": fills[bins] if len(own) else [], "final": final})
+            yield pd.DataFrame({"item": own["item"], "bin": ids, "offset": offsets, "fill": fills[bins]})
 
-        placed = written(
-            rest.repartition(tasks).mapInPandas(fit, "item long, bin long, offset long, fill long, final boolean"), "packed"
-        )
+        placed = written(rest.repartition(tasks).mapInPandas(fit, "item long, bin long, offset long, fill long"), "packed")
         rounds.append(placed)
-        if last:
+        # At most one count for each length.
+        bins = {r.fill: r["count"] for r in placed.where("offset = 0").groupBy("fill").count().collect()}
+        room = min(capacity - min(bins, default=capacity), capacity - NEARLY - 1)
+        merged, left = left - sum(bins.values()), sum(n for fill, n in bins.items() if fill <= room)
+        if tasks == 1 or not merged or left < 2:
             break
-        rest = placed.where(~F.col("final") & (F.col("offset") == 0)).select(F.col("bin").alias("item"), F.col("fill").alias("length"))
-        tasks, level = -(-tasks // MERGED), level + 1
-    out = rounds[0].select("item", "bin", "offset", "final")
+        rest = placed.where((F.col("offset") == 0) & (F.col("fill") <= room)).select(F.col("bin").alias("item"), F.col("fill").alias("length"))
+        level += 1
+    out = rounds[0].select("item", "bin", "offset")
     for placed in rounds[1:]:
-        outer = placed.select(F.col("item").alias("bin"), F.col("bin").alias("outer"), F.col("offset").alias("at"), F.col("final").alias("done"))
+        outer = placed.select(F.col("item").alias("bin"), F.col("bin").alias("outer"), F.col("offset").alias("at"))
         out = out.join(outer, "bin", "left").select(
-            "item",
-            F.coalesce("outer", "bin").alias("bin"),
-            (F.col("offset") + F.coalesce("at", F.lit(0))).alias("offset"),
-            F.coalesce("done", "final").alias("final"),
+            "item", F.coalesce("outer", "bin").alias("bin"), (F.col("offset") + F.coalesce("at", F.lit(0))).alias("offset")
         )
     return out.select("item", F.col("bin").alias("sequence_id"), "offset")
 
