@@ -31,6 +31,8 @@ from lanecast.session import fresh_path
 
 #: Ids of a sequence, sequences of a shard, and the key of the order.
 ROW, PER_SHARD, KEY = 2048, 4096, 20_240_229
+#: Sequences that are taken out of a shard at a time.
+READ = 256
 
 
 def id_type(vocabulary: str) -> np.dtype:
@@ -132,21 +134,23 @@ def read_shards(spark: SparkSession, path: str, vocabulary: str) -> DataFrame:
             for shard, content in zip(b["shard"], b["content"]):
                 if len(content) % stride:
                     raise ValueError(f"shard {shard} has {len(content)} bytes, which is no multiple of {stride}")
-                ids = np.frombuffer(content, np.uint8).reshape(-1, stride)[:, :-1].copy().view(kind)
-                kept = [row[row != np.iinfo(kind).max] for row in ids]
-                yield pd.DataFrame(
-                    {
-                        "shard": shard,
-                        "row": np.arange(len(ids)),
-                        "n_tokens": [len(x) for x in kept],
-                        "ids_crc32": [zlib.crc32(x.tobytes()) for x in kept],
-                        "ids": [x.astype("int64") for x in kept],
-                    }
-                )
+                rows = np.frombuffer(content, np.uint8).reshape(-1, stride)
+                for first in range(0, len(rows), READ):
+                    ids = rows[first : first + READ, :-1].copy().view(kind)
+                    kept = [row[row != np.iinfo(kind).max] for row in ids]
+                    yield pd.DataFrame(
+                        {
+                            "shard": shard,
+                            "row": np.arange(first, first + len(ids)),
+                            "n_tokens": [len(x) for x in kept],
+                            "ids_crc32": [zlib.crc32(x.tobytes()) for x in kept],
+                            "ids": [x.astype("int32") for x in kept],
+                        }
+                    )
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
     shard = F.regexp_extract("path", r"shard=(\d+)", 1).cast("long").alias("shard")
-    return files.select(shard, "content").mapInPandas(split, "shard long, row long, n_tokens long, ids_crc32 long, ids array<long>")
+    return files.select(shard, "content").mapInPandas(split, "shard long, row long, n_tokens long, ids_crc32 long, ids array<int>")
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
