@@ -1,15 +1,17 @@
 """Toxicity by compression distance: how much shorter does a text get when toxic text is known as well?
 
-Two zstandard dictionaries are trained: one on passages of ordinary text, one on
-the words that mark toxic text. Every window of a document is compressed with the
+Two zstandard dictionaries are trained: one on passages of ordinary text, one on the
+phrases of toxic text that hold a word which marks it, since most of a toxic document
+reads like any other. Every window of a document is compressed with the
 ordinary dictionary alone and with both. The ordinary part lies nearest to the
-window in either case, so plain text compresses alike and only toxic words make a
+window in either case, so plain text compresses alike and only toxic phrases make a
 difference. How far, how often and how densely windows differ is turned into a
 probability by a logistic curve, calibrated on documents that trained no dictionary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,14 +26,14 @@ from lanecast.llm.tables import documents, written
 
 #: Labelled documents that the classifier learns from, at most: the sample's bound.
 SAMPLE = 20_000
-#: Passages of ordinary text, and their code points, that the ordinary dictionary is trained on.
-PASSAGES, PASSAGE = 60_000, 400
+#: Passages that a dictionary is trained on, at most; code points of an ordinary one and words of a toxic one.
+PASSAGES, PASSAGE, PHRASE = 60_000, 400, 4
 #: Bytes of the two dictionaries.
-ORDINARY_BYTES, TOXIC_BYTES = 512_000, 16_384
+ORDINARY_BYTES, TOXIC_BYTES = 512_000, 32_768
 #: Words of one window, and the compression level.
 WINDOW, LEVEL = 16, 7
 #: A word marks toxic text when its share of toxic documents is so many times that of ordinary ones.
-TELLING, TELLING_WORDS = 6, 5_000
+TELLING = 6
 #: Documents that hold it, times the logarithm of that ratio, must reach this, so that chance words do not count.
 SURPRISE = 20
 
@@ -44,7 +46,7 @@ def dictionary(samples: list[bytes], size: int) -> bytes:
     """A trained dictionary of ``size`` bytes; of few samples, the samples themselves."""
     whole = b"".join(samples)
     if len(whole) < 10 * size or len(samples) < 100:
-        return whole[-size:]
+        return whole
     return zstandard.train_dictionary(size, samples, k=32, d=6).as_bytes()
 
 
@@ -137,11 +139,19 @@ def fit(texts: DataFrame, text: str, toxic: str, key: str) -> ToxicityModel:
     counts = trains.select("toxic", word).groupBy("word").agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o"))
     ratio = (F.col("t") / max(size.t, 1)) / ((F.col("o") + 1) / max(size.o, 1))
     telling = counts.where((F.length("word").between(1, 64)) & (F.col("t") >= 3) & (ratio >= TELLING) & (F.col("t") * F.log(ratio) >= SURPRISE))
-    marks = [r.word.encode("utf-8", "replace") for r in telling.orderBy(F.desc("t"), "word").limit(TELLING_WORDS).collect() for _ in range(min(r.t, 1000))]
-    np.random.default_rng(0).shuffle(marks)
-    mixed = [b" " + b" ".join(marks[i : i + 30]) + b" " for i in range(0, len(marks), 30)]
+    marks = {r.word.encode("utf-8", "replace") for r in telling.select("word").collect()}
 
-    distance = Distance(dictionary(ordinary, ORDINARY_BYTES), dictionary(mixed, TOXIC_BYTES))
+    def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for words in map(words_of, b["text"]):
+                cut = [words[i : i + PHRASE] for i in range(0, len(words), PHRASE)]
+                yield pd.DataFrame({"p": [b" " + b" ".join(c) + b" " for c in cut if not marks.isdisjoint(c)]}, dtype=object)
+
+    marked = trains.where("toxic").select("text").mapInPandas(phrases, "p binary")
+    toxic_text = [bytes(r.p) for r in marked.orderBy(F.xxhash64("p"), "p").limit(PASSAGES).collect()]
+    np.random.default_rng(0).shuffle(toxic_text)  # equal phrases came together
+
+    distance = Distance(dictionary(ordinary, ORDINARY_BYTES), dictionary(toxic_text, TOXIC_BYTES))
     held = sample.where("part = 0") if size.t < n_toxic and size.o < n - n_toxic else sample
     rows = held.select(compared(F.col("text"), distance).alias("features"), F.col("toxic").cast("double").alias("label"))
     points = rows.select(array_to_vector("features").alias("features"), "label")
