@@ -112,7 +112,7 @@ def distribution_diagnostics(spark: SparkSession, root: str, out_dir: str | None
     """
     path = out_dir or fresh_path(spark, "diagnostics")
     export.refuse_inputs(path, [table_path(root, t) for t in ("submitted_rates", "load_template", "rated_loads")])
-    aligned = submissions.template_join(submitted_rates(spark, root), load_template(spark, root))
+    aligned = submissions.aligned_prices(submitted_rates(spark, root), load_template(spark, root))
     profiles.distribution_diagnostics(aligned, _final_period(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 

@@ -160,6 +160,20 @@ def test_diagnostic_quantiles(spark):
     assert row["median"] == 3.0 and math.isclose(row["q95"], 7.75) and round(row["std"], 5) == 3.01662
 
 
+def test_diagnostics_work_out_each_price_once(spark):
+    """The joins that prices come from don't run again for every quantile. Values are made up for the test."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def price(i):
+        seen.add(1)
+        return float(i)
+
+    prices = spark.range(101).select(F.udf(price, "double").asNondeterministic()("id").alias("predicted_rate"))
+    empty = spark.createDataFrame([], "posted_rate double")
+    assert [r["median"] for r in profiles.distribution_diagnostics(prices, empty).collect()] == [50.0]
+    assert seen.value == 101
+
+
 def test_price_guard_counts(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (0.0,), (-1.0,), (5.0,)], "predicted_rate double")
     with pytest.raises(UnusablePrices, match="2 prices are missing or not finite"):
